@@ -11,11 +11,26 @@ read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.operators import catalog, ranking, stats
-from reelstats.sources.tables import scan_table
+from reelstats.operators import approx, catalog, quality, ranking, stats
+from reelstats.plans import load, statistics
+from reelstats.plans.sql_views import sql_over_views
+from reelstats.sources import lines
+from reelstats.sources.documents import (
+    export_documents,
+    lookup_documents,
+    read_documents,
+    upsert_document_set,
+)
+from reelstats.sources.tables import cluster_by_key, read_table, scan_table
+from reelstats.workspace import run_folder
+
+_LOG = logging.getLogger(__name__)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -179,3 +194,204 @@ def genre_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.genre_movie_counts(
         movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list")
     )
+
+
+# --- raw delivery files ------------------------------------------------------
+
+
+def ingest_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed movie rows of the good lines of the raw movie file, with line ids."""
+    return lines.ingest_movies(table(spark, folder, "movie_lines"))
+
+
+def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ratings of the good lines of the raw rating file, with line ids."""
+    return lines.ingest_ratings(table(spark, folder, "rating_lines"))
+
+
+def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed tags of the good lines of the raw tag file, with line ids."""
+    return lines.ingest_tags(table(spark, folder, "tag_lines"))
+
+
+def reject_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the three raw files that the ingest rules reject, with a reason."""
+    return lines.reject_bad_lines(
+        table(spark, folder, "movie_lines"),
+        table(spark, folder, "rating_lines"),
+        table(spark, folder, "tag_lines"),
+    )
+
+
+# --- quality, de-duplication and estimates -----------------------------------
+
+
+def rating_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each kind of dirt in the ratings table."""
+    return quality.rating_quality_report(ratings(spark, folder), movies(spark, folder))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest rating of each movie."""
+    return quality.latest_rating_per_user_movie(ratings(spark, folder))
+
+
+def average_of_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Average per movie over each user's latest rating."""
+    return quality.average_of_latest_scores(ratings(spark, folder))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users who rated each movie."""
+    return approx.distinct_raters_per_movie(ratings(spark, folder))
+
+
+def approx_monthly_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active raters per calendar month (UTC)."""
+    return approx.monthly_distinct_raters(ratings(spark, folder))
+
+
+def approx_median_score_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median score per movie."""
+    return approx.median_score_per_movie(ratings(spark, folder))
+
+
+# --- lookups, documents and SQL ----------------------------------------------
+
+
+def lookup_ratings_by_movie(spark: SparkSession, folder: str, mids=(1, 2, 3)) -> DataFrame:
+    """All ratings of the listed movies; the id filter is pushed into the Parquet scan."""
+    return ratings(spark, folder).where(F.col("mid").isin(list(mids)))
+
+
+def lookup_ratings_by_user(spark: SparkSession, folder: str, uids=(5000007, 5000001)) -> DataFrame:
+    """All ratings given by the listed users."""
+    return ratings(spark, folder).where(F.col("uid").isin(list(uids)))
+
+
+def lookup_tags_by_user(spark: SparkSession, folder: str, uids=(5000001, 5000002)) -> DataFrame:
+    """All tags given by the listed users, tag text as stored."""
+    return tags(spark, folder).where(F.col("uid").isin(list(uids)))
+
+
+def apply_movie_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue after upserting the batch of movie updates by movie id."""
+    return catalog.apply_movie_updates(movies(spark, folder), table(spark, folder, "movie_updates"))
+
+
+def publish_movie_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one document per movie with its merged tags; returns the stored set."""
+    location = run_folder(spark, "documents")
+    export_documents(catalog.movie_documents(movies(spark, folder), tags(spark, folder)), location)
+    return read_documents(spark, location)
+
+
+def upsert_movie_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the documents, then merge the batch of movie updates into them by id."""
+    location = run_folder(spark, "documents")
+    export_documents(catalog.movie_documents(movies(spark, folder), tags(spark, folder)), location)
+    upsert_document_set(spark, location, table(spark, folder, "movie_updates"), tags(spark, folder))
+    return read_documents(spark, location)
+
+
+def lookup_movie_documents(spark: SparkSession, folder: str, mids=(1, 2, 3)) -> DataFrame:
+    """The published documents of the listed movie ids."""
+    return lookup_documents(publish_movie_documents(spark, folder), mids)
+
+
+def search_movie_documents(spark: SparkSession, folder: str, term: str = "the") -> DataFrame:
+    """Documents whose title, description or tags contain ``term``, ignoring case."""
+    return catalog.search_documents(
+        catalog.movie_documents(movies(spark, folder), tags(spark, folder)), term
+    )
+
+
+MONTHLY_RATINGS_SQL = (
+    "SELECT yearmonth, count(mid) AS ratings FROM ratings_by_month GROUP BY yearmonth"
+)
+
+
+def sql_over_named_tables(spark: SparkSession, folder: str, query: str = MONTHLY_RATINGS_SQL) -> DataFrame:
+    """Run SQL over ``ratings`` and the month-tagged ratings ``ratings_by_month`` (UTC)."""
+    base = ratings(spark, folder)
+    return sql_over_views(
+        spark, query, ratings=base, ratings_by_month=stats.ratings_with_month(base, "UTC")
+    )
+
+
+# --- stored tables -----------------------------------------------------------
+
+
+def scan_stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the stored ratings table, failing on a missing or mistyped column."""
+    return scan_table(spark, f"{folder}/{schemas.RATINGS}.parquet", schemas.RATING)
+
+
+def cluster_movies_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the catalogue in files of disjoint movie-id ranges; returns the stored rows."""
+    location = run_folder(spark, "movies_by_id")
+    cluster_by_key(movies(spark, folder), location, ["mid"])
+    return read_table(spark, location, schemas.MOVIE)
+
+
+def cluster_ratings_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ratings in files of disjoint movie-id ranges; returns the stored rows."""
+    location = run_folder(spark, "ratings_by_movie")
+    cluster_by_key(ratings(spark, folder), location, ["mid"], ("uid", "timestamp"))
+    return read_table(spark, location, schemas.RATING)
+
+
+def cluster_ratings_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a copy of ratings in files of disjoint user-id ranges; returns the stored rows."""
+    location = run_folder(spark, "ratings_by_user")
+    cluster_by_key(ratings(spark, folder), location, ["uid"], ("mid", "timestamp"))
+    return read_table(spark, location, schemas.RATING)
+
+
+def cluster_tags_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Store tags in files of disjoint movie-id ranges; returns the stored rows."""
+    location = run_folder(spark, "tags_by_movie")
+    cluster_by_key(tags(spark, folder), location, ["mid"], ("uid", "timestamp"))
+    return read_table(spark, location, schemas.TAG)
+
+
+# --- jobs --------------------------------------------------------------------
+
+
+def _line_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        table(spark, folder, "movie_lines"),
+        table(spark, folder, "rating_lines"),
+        table(spark, folder, "tag_lines"),
+    )
+
+
+def load_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict load job over the raw files; no rows when a bad line stops it.
+
+    The job itself raises ``BadLineError`` and writes nothing; this query
+    reports that outcome as an empty ``(output, rows)`` result and logs the
+    quoted line.
+    """
+    try:
+        return load.load_catalogue(spark, *_line_tables(spark, folder), run_folder(spark, "load"))
+    except lines.BadLineError as error:
+        _LOG.error("load stopped: %s", error)
+        return spark.createDataFrame([], schemas.OUTPUT_COUNT)
+
+
+def load_catalogue_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantining load job: five outputs replaced, row count per output."""
+    return load.load_catalogue_with_rejects(
+        spark, *_line_tables(spark, folder), run_folder(spark, "load")
+    )
+
+
+def compute_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics job over the stored movies and ratings: row count per result table."""
+    return statistics.compute_statistics(
+        spark,
+        f"{folder}/{schemas.MOVIES}.parquet",
+        f"{folder}/{schemas.RATINGS}.parquet",
+        run_folder(spark, "statistics"),
+    )

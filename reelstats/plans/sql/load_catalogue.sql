@@ -1,0 +1 @@
+SELECT CAST(NULL AS VARCHAR) AS output, CAST(NULL AS BIGINT) AS rows WHERE false
