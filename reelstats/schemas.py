@@ -75,3 +75,7 @@ GENRES_TOP_MOVIES = "genres_top_movies"
 
 # The genres the statistics job ranks unless told otherwise.
 DEFAULT_GENRES = ("Action", "Adventure")
+
+RATING_COUNT = T.StructType(
+    [T.StructField("mid", T.LongType()), T.StructField("count", T.LongType())]
+)
