@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.operators import approx, catalog, quality, ranking, stats
+from reelstats.operators import approx, catalog, factors, graph, quality, ranking, similarity, stats
 from reelstats.plans import load, statistics
 from reelstats.plans.sql_views import sql_over_views
 from reelstats.sources import lines
@@ -395,3 +395,45 @@ def compute_statistics(spark: SparkSession, folder: str) -> DataFrame:
         f"{folder}/{schemas.RATINGS}.parquet",
         run_folder(spark, "statistics"),
     )
+
+
+# --- movie graph -------------------------------------------------------------
+
+
+def co_rated_movie_pairs(spark: SparkSession, folder: str, min_users: int = 20) -> DataFrame:
+    """Pairs of movies rated by at least ``min_users`` common users."""
+    return graph.co_rated_pairs(ratings(spark, folder), min_users)
+
+
+def movie_rank_by_co_rating(spark: SparkSession, folder: str, min_users: int = 20) -> DataFrame:
+    """PageRank of movies in the co-rating graph."""
+    return graph.pagerank(graph.co_rated_pairs(ratings(spark, folder), min_users))
+
+
+def genre_similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie, the ``k`` most similar other movies by shared genres."""
+    return similarity.genre_similar_movies(movies(spark, folder), k)
+
+
+# --- rating model ------------------------------------------------------------
+
+
+def factorize_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned user and movie factors of an ALS model of the ratings."""
+    return factors.factor_table(factors.factorize(ratings(spark, folder)))
+
+
+def recommend_movies_per_user(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Top-``n`` unseen catalogue movies for every user from the learned model."""
+    rated = ratings(spark, folder)
+    return factors.recommend_unseen(factors.factorize(rated), rated, movies(spark, folder), n)
+
+
+def similar_movies_by_factors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie, the ``k`` closest movies in learned factor space."""
+    return factors.similar_by_factors(factors.factorize(ratings(spark, folder)), k)
+
+
+def evaluate_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the rating model next to a global-mean baseline."""
+    return factors.evaluate(ratings(spark, folder))
