@@ -295,8 +295,15 @@ def upsert_movie_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_movie_documents(spark: SparkSession, folder: str, mids=(1, 2, 3)) -> DataFrame:
-    """The published documents of the listed movie ids."""
-    return lookup_documents(publish_movie_documents(spark, folder), mids)
+    """The documents of the listed movie ids, built from their rows only.
+
+    The id filter is applied to both inputs before the document is merged, so
+    it reaches the Parquet scans and only the listed movies are read.
+    """
+    wanted = list(mids)
+    return catalog.movie_documents(
+        lookup_documents(movies(spark, folder), wanted), lookup_documents(tags(spark, folder), wanted)
+    )
 
 
 def search_movie_documents(spark: SparkSession, folder: str, term: str = "the") -> DataFrame:
