@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import contains_ignore_case
+from reelstats.operators.catalog import distinct_movies
 from reelstats.operators.stats import average_scores
 from reelstats.schemas import DEFAULT_GENRES
 
@@ -142,3 +143,28 @@ def genre_movie_counts(movies: DataFrame, ratings: DataFrame, genre_table: DataF
         F.coalesce("movies", F.lit(0)).cast("bigint").alias("movies"),
         F.coalesce("rated_movies", F.lit(0)).cast("bigint").alias("rated_movies"),
     )
+
+
+def genre_average_scores(movies: DataFrame, ratings: DataFrame, genre_table: DataFrame) -> DataFrame:
+    """Rating rows and mean score per listed genre: ``(genre, ratings, avg)``.
+
+    A rating belongs to every genre its movie matches (by the movie's
+    greatest catalogue row).  Ratings are first reduced to one row per movie
+    (rows, score sum, numeric count), so a movie with a large share of all
+    ratings enters the genre match as a single row.  Genres without rated
+    movies get 0 and null.
+    """
+    per_movie = ratings.groupBy("mid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"), F.count("score").alias("numeric")
+    )
+    rated = distinct_movies(movies).select("mid", "genres").join(per_movie, "mid")
+    sums = (
+        match_genre_table(rated, genre_table)
+        .groupBy("genre")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("numeric").alias("numeric"))
+    )
+    return genre_table.select("genre").join(sums, "genre", "left").select(
+        "genre",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("ratings"),
+        (F.col("total") / F.when(F.col("numeric") > 0, F.col("numeric"))).alias("avg"),
+    )

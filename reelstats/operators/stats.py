@@ -97,3 +97,12 @@ def recent_most_rated(ratings: DataFrame, k: int = 10, tz: str = "UTC") -> DataF
     )
     top = counts.orderBy(F.desc("count"), F.asc("mid")).limit(k)
     return _ranked(top, [], k).select("yearmonth", F.col("rank").cast("int"), "mid", "count")
+
+
+def score_distribution(ratings: DataFrame) -> DataFrame:
+    """Rating rows per movie and score value: ``(mid, score, count)``.
+
+    The histogram behind a movie page's star chart.  Every row counts; null
+    scores form their own group, and so do NaN scores.
+    """
+    return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("count"))

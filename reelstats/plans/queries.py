@@ -444,3 +444,18 @@ def similar_movies_by_factors(spark: SparkSession, folder: str, k: int = 10) ->
 def evaluate_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the rating model next to a global-mean baseline."""
     return factors.evaluate(ratings(spark, folder))
+
+
+# --- further site statistics -------------------------------------------------
+
+
+def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows per movie and score value (a movie page's star histogram)."""
+    return stats.score_distribution(ratings(spark, folder))
+
+
+def genre_average_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows and mean score per genre of the genre list."""
+    return ranking.genre_average_scores(
+        movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list")
+    )
