@@ -14,6 +14,8 @@ def local_time(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
     """
     seconds = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
     utc_wall = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    if tz == "UTC":
+        return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 

@@ -4,7 +4,8 @@
 ``rate_more_recently_movies`` the counts per movie and month,
 ``average_movies`` the mean score per movie and ``genres_top_movies`` the
 best-first list of top movies per genre.  Each table is computed from its own
-definition and replaced in one atomic commit, so a rerun after a stop leaves
+definition by its own Spark job (the four run concurrently) and replaced in
+one atomic commit, so a rerun after a stop leaves
 exactly the tables of one clean run.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import schemas
 from reelstats.operators import ranking, stats
+from reelstats.plans.concurrent import run_all
 from reelstats.sources.tables import read_table, replace_table, scan_table
 
 
@@ -44,8 +46,9 @@ def compute_statistics(
             ranking.top_k_per_genre(ranking.genre_candidates(movies, ratings, genres), k)
         ),
     }
-    counts = []
-    for name, result in results.items():
-        replace_table(result, f"{out}/{name}")
-        counts.append((name, read_table(spark, f"{out}/{name}").count()))
+    def write(name: str, result: DataFrame):
+        return lambda: replace_table(result, f"{out}/{name}")
+
+    run_all(spark, {name: write(name, result) for name, result in results.items()})
+    counts = [(name, read_table(spark, f"{out}/{name}").count()) for name in results]
     return spark.createDataFrame(counts, schemas.OUTPUT_COUNT)
