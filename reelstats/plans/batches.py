@@ -10,7 +10,7 @@ from reelstats.operators import incremental
 from reelstats.sources import lines
 from reelstats.sources.tables import (
     append_table,
-    committed_transactions,
+    is_committed,
     read_table,
     replace_table,
 )
@@ -47,10 +47,10 @@ def append_rating_batch(
     batch_id = batch_id or batch_fingerprint(rating_lines)
     txn = {"app": f"rating-batch:{batch_id}", "version": 0}
     appended = False
-    if 0 not in committed_transactions(spark, ratings_location, txn["app"]):
+    if not is_committed(spark, ratings_location, txn["app"], 0):
         append_table(lines.ingest_ratings(rating_lines).drop("line_id"), ratings_location, txn=txn)
         appended = True
-    if 0 not in committed_transactions(spark, rejects_location, txn["app"]):
+    if not is_committed(spark, rejects_location, txn["app"], 0):
         append_table(lines.bad_rows(rating_lines, lines.RATING_LINES), rejects_location, txn=txn)
     return appended
 
