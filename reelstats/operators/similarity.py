@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.catalog import distinct_movies
+from reelstats.workspace import shared_root
 
 # Candidate lists of at most this many rows in total are broadcast to the
 # movies; longer ones are joined by shuffle.
@@ -32,10 +33,13 @@ def genre_similar_movies(movies: DataFrame, k: int = 10) -> DataFrame:
 
     Output ``(mid, rank, other_mid, similarity)``; ties by ascending ``other_mid``.
     """
+    shared_root(movies.sparkSession)
+    # Used three times below: checkpointed once instead of recomputed.
     members = (
         distinct_movies(movies)
         .select("mid", genre_set(F.col("genres")).alias("gset"))
         .where(F.size("gset") > 0)
+        .checkpoint()
     )
     # The k + 1 smallest ids of each set are all a candidate list can need from it.
     firsts = members.withColumn("pos", F.row_number().over(Window.partitionBy("gset").orderBy("mid"))).where(
@@ -59,7 +63,7 @@ def genre_similar_movies(movies: DataFrame, k: int = 10) -> DataFrame:
     )
     order = Window.partitionBy("gset").orderBy(F.desc("similarity"), F.asc("other_mid"))
     lists = candidates.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k + 1)
-    lists = lists.select("gset", "other_mid", "similarity")
+    lists = lists.select("gset", "other_mid", "similarity").checkpoint()
     if lists.count() <= LIST_BROADCAST_LIMIT:
         lists = F.broadcast(lists)
     paired = members.join(lists, "gset").where(F.col("other_mid") != F.col("mid"))
