@@ -113,3 +113,30 @@ def test_sql_over_views_restores_other_names(spark):
     assert got.first()["n"] == 3
     assert spark.table("ratings").first()["x"] == 7
     spark.catalog.dropTempView("ratings")
+
+
+def test_upsert_rewrites_only_the_buckets_of_updated_ids(spark, scratch):
+    from reelstats.operators.catalog import movie_documents, upsert_documents
+    from reelstats.sources import documents as docs
+    from reelstats.sources.tables import current_paths
+
+    movies = spark.createDataFrame(
+        [(m, f"m{m}", "d", "90 minutes", "x", "2000", "en", "Drama", "a", "b") for m in range(1, 41)],
+        schemas.MOVIE,
+    )
+    tags = spark.createDataFrame([(1, 5, "noir", 1), (1, 41, "new", 1)], schemas.TAG)
+    updates = spark.createDataFrame(
+        [(1, 5, "five", None, "1", "i", "s", "l", "Action", "a", "d"), (2, 41, "forty-one", "", "1", "i", "s", "l", "War", "a", "d")],
+        schemas.MOVIE_UPDATE,
+    )
+    location = f"{scratch}/docs"
+    docs.export_documents(movie_documents(movies, tags), location, buckets=8)
+    before = set(current_paths(spark, location))
+    touched = docs.upsert_document_set(spark, location, updates, tags, buckets=8)
+    after = set(current_paths(spark, location))
+    assert len(before) == len(after) and len(before - after) == len(touched) <= 2
+    got = sorted(map(tuple, docs.read_documents(spark, location).collect()))
+    want = sorted(map(tuple, upsert_documents(movie_documents(movies, tags), updates, tags).collect()))
+    assert got == want
+    looked_up = docs.read_documents(spark, location, mids=[5, 41, 99], buckets=8).collect()
+    assert sorted((r["mid"], r["name"], r["tags"]) for r in looked_up) == [(5, "five", "noir"), (41, "forty-one", "new")]
