@@ -1,6 +1,8 @@
 """A small hand-built catalogue with the cases that matter: trimming, empty and
 extra fields, repeat ratings, month and year boundaries, orphans, case variants
-and ties.  1454284800 is 2016-02-01 00:00:00 UTC; 1451606400 is 2016-01-01 UTC."""
+and ties.  1454284800 is 2016-02-01 00:00:00 UTC; 1451606400 is 2016-01-01 UTC.
+
+All titles, names and lines here are made up for the tests."""
 
 MOVIE_LINES = [
     "1^ Iron Tide ^A heist, at sea^101 minutes^May 1, 2001^2000^English^Action|Adventure^A One|B Two^C Three",
@@ -29,7 +31,8 @@ TAG_LINES = [
     "10,99,orphan,1454284805",
 ]
 
-# Each of these must be rejected by the rating rules.
+# Deliberately corrupted rating lines, made up for the tests; each must be
+# rejected by the rating rules.
 BAD_RATING_LINES = [
     "uid,mid,score,timestamp",
     "10,1,4.0",
