@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date with a newly delivered rating file."""
+"""Jobs that bring stored tables up to date with a new delivery: a rating file or catalogue changes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.operators import incremental
+from reelstats.operators import catalog, incremental
 from reelstats.sources import lines
 from reelstats.sources.tables import (
     append_table,
     is_committed,
+    partition_paths,
     read_table,
+    replace_partitions,
     replace_table,
 )
 
@@ -74,3 +76,39 @@ def merge_average_scores(
     replace_table(incremental.averages_from_state(merged), averages_location)
     return read_table(spark, averages_location)
 
+
+
+# Buckets of a stored catalogue (hash of the movie id).
+CATALOGUE_BUCKETS = 64
+
+
+def _with_bucket(movies: DataFrame, buckets: int) -> DataFrame:
+    return movies.withColumn("bucket", F.pmod(F.xxhash64("mid"), F.lit(buckets)).cast("int"))
+
+
+def store_catalogue(movies: DataFrame, location: str, buckets: int = CATALOGUE_BUCKETS) -> list:
+    """Replace the stored catalogue with ``movies``, one folder per movie-id hash bucket."""
+    return replace_partitions(_with_bucket(movies, buckets), location, "bucket", whole_table=True)
+
+
+def apply_catalogue_updates(
+    spark: SparkSession, location: str, updates: DataFrame, buckets: int = CATALOGUE_BUCKETS
+) -> list:
+    """Upsert a batch of movie updates into the stored catalogue by movie id.
+
+    Only the buckets of the updated ids are read and rewritten, in one commit;
+    rows of every other bucket keep their files.  Within a touched bucket,
+    rows of ids without updates are carried over unchanged, repeats included.
+    Applying the same batch again gives the same table.  Returns the buckets
+    rewritten.
+    """
+    ids = updates.select("mid").distinct()
+    touched = [r[0] for r in _with_bucket(ids, buckets).select("bucket").distinct().collect()]
+    if not touched:
+        return []
+    paths = partition_paths(spark, location, "bucket", touched)
+    current = (
+        spark.read.schema(schemas.MOVIE).parquet(*paths) if paths else spark.createDataFrame([], schemas.MOVIE)
+    )
+    merged = catalog.apply_movie_updates(current, updates)
+    return replace_partitions(_with_bucket(merged, buckets), location, "bucket")

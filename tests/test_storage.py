@@ -140,3 +140,20 @@ def test_upsert_rewrites_only_the_buckets_of_updated_ids(spark, scratch):
     assert got == want
     looked_up = docs.read_documents(spark, location, mids=[5, 41, 99], buckets=8).collect()
     assert sorted((r["mid"], r["name"], r["tags"]) for r in looked_up) == [(5, "five", "noir"), (41, "forty-one", "new")]
+
+
+def test_catalogue_upsert_keeps_untouched_buckets(spark, scratch, data_dir):
+    from reelstats.operators.catalog import apply_movie_updates
+    from reelstats.plans import batches
+    from reelstats.sources.tables import current_paths
+
+    folder = f"{data_dir}/odd"
+    movies, updates = queries.movies(spark, folder), queries.table(spark, folder, "movie_updates")
+    one = updates.orderBy("update_id").limit(1)
+    location = f"{scratch}/catalogue"
+    batches.store_catalogue(movies, location, buckets=16)
+    before = set(current_paths(spark, location))
+    touched = batches.apply_catalogue_updates(spark, location, one, buckets=16)
+    assert len(touched) == 1 and len(before - set(current_paths(spark, location))) == 1
+    ok, why = same_rows(read_table(spark, location, schemas.MOVIE).collect(), apply_movie_updates(movies, one).collect())
+    assert ok, why
