@@ -27,7 +27,7 @@ from reelstats.sources.documents import (
     read_documents,
     upsert_document_set,
 )
-from reelstats.sources.tables import cluster_by_key, read_table, scan_table
+from reelstats.sources.tables import cluster_by_key, read_table, replace_table, scan_table
 from reelstats.workspace import run_folder
 
 _LOG = logging.getLogger(__name__)
@@ -199,28 +199,40 @@ def genre_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw delivery files ------------------------------------------------------
 
 
+def _ingest(spark: SparkSession, folder: str, name: str, fmt: lines.LineFormat) -> DataFrame:
+    location = run_folder(spark, f"ingest_{fmt.source}")
+    load.ingest_file(table(spark, folder, name), fmt, f"{location}/rows", f"{location}/rejects")
+    return read_table(spark, f"{location}/rows").select("line_id", *fmt.names)
+
+
 def ingest_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed movie rows of the good lines of the raw movie file, with line ids."""
-    return lines.ingest_movies(table(spark, folder, "movie_lines"))
+    """Typed movie rows of the good lines of the raw movie file, stored with their line ids.
+
+    Bad lines go to a rejects table beside them.
+    """
+    return _ingest(spark, folder, "movie_lines", lines.MOVIE_LINES)
 
 
 def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ratings of the good lines of the raw rating file, with line ids."""
-    return lines.ingest_ratings(table(spark, folder, "rating_lines"))
+    """Typed ratings of the good lines of the raw rating file, stored with their line ids."""
+    return _ingest(spark, folder, "rating_lines", lines.RATING_LINES)
 
 
 def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed tags of the good lines of the raw tag file, with line ids."""
-    return lines.ingest_tags(table(spark, folder, "tag_lines"))
+    """Typed tags of the good lines of the raw tag file, stored with their line ids."""
+    return _ingest(spark, folder, "tag_lines", lines.TAG_LINES)
 
 
 def reject_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the three raw files that the ingest rules reject, with a reason."""
-    return lines.reject_bad_lines(
+    """Every line of the three raw files that the ingest rules reject, stored as a rejects table."""
+    location = run_folder(spark, "rejects")
+    rejects = lines.reject_bad_lines(
         table(spark, folder, "movie_lines"),
         table(spark, folder, "rating_lines"),
         table(spark, folder, "tag_lines"),
     )
+    replace_table(rejects, location)
+    return read_table(spark, location, schemas.REJECT)
 
 
 # --- quality, de-duplication and estimates -----------------------------------

@@ -157,3 +157,13 @@ def test_catalogue_upsert_keeps_untouched_buckets(spark, scratch, data_dir):
     assert len(touched) == 1 and len(before - set(current_paths(spark, location))) == 1
     ok, why = same_rows(read_table(spark, location, schemas.MOVIE).collect(), apply_movie_updates(movies, one).collect())
     assert ok, why
+
+
+def test_strict_ingest_writes_nothing_and_lenient_ingest_stores_rejects(spark, scratch):
+    frame = lines_frame(spark, RATING_LINES + ["10,1,good,5"])
+    with pytest.raises(lines.BadLineError, match="line 8"):
+        load.ingest_file(frame, lines.RATING_LINES, f"{scratch}/strict", f"{scratch}/strict-rejects", strict=True)
+    assert not os.path.exists(f"{scratch}/strict") and not os.path.exists(f"{scratch}/strict-rejects")
+    load.ingest_file(frame, lines.RATING_LINES, f"{scratch}/rows", f"{scratch}/rejects")
+    assert read_table(spark, f"{scratch}/rows").count() == 7
+    assert [r["line_id"] for r in read_table(spark, f"{scratch}/rejects").collect()] == [8]
