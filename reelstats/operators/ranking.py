@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import contains_ignore_case
 from reelstats.operators.catalog import distinct_movies
+from reelstats.operators.skew import split_hot_join
 from reelstats.operators.stats import average_scores
 from reelstats.schemas import DEFAULT_GENRES
 
@@ -168,3 +169,29 @@ def genre_average_scores(movies: DataFrame, ratings: DataFrame, genre_table: Dat
         F.coalesce("n", F.lit(0)).cast("bigint").alias("ratings"),
         (F.col("total") / F.when(F.col("numeric") > 0, F.col("numeric"))).alias("avg"),
     )
+
+
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame, genre_table: DataFrame) -> DataFrame:
+    """Rating rows and mean score of each user in each listed genre: ``(uid, genre, ratings, avg)``.
+
+    A rating belongs to every listed genre its movie matches (by the movie's
+    greatest catalogue row, case-insensitive substring, as elsewhere).  The
+    matched genres are first folded into one array per movie, so the rating
+    join is keyed one-to-one by movie id and its hot movies are joined by a
+    bounded broadcast (``split_hot_join``).  The per-(user, genre) aggregate is
+    partial per task before its shuffle, so a user with a large share of all
+    ratings reaches the final stage as a few rows per genre.  Ratings of
+    movies outside the catalogue or matching no listed genre give no row;
+    null scores count as rows and are skipped by the mean.
+    """
+    per_movie = (
+        match_genre_table(distinct_movies(movies).select("mid", "genres"), genre_table)
+        .groupBy("mid")
+        .agg(F.collect_set("genre").alias("matched"))
+    )
+    joined = split_hot_join(ratings.select("uid", "mid", "score"), per_movie, "mid", "inner")
+    return (
+        joined.select("uid", "score", F.explode("matched").alias("genre"))
+        .groupBy("uid", "genre")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg"))
+    )

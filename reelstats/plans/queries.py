@@ -471,3 +471,15 @@ def genre_average_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.genre_average_scores(
         movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list")
     )
+
+
+def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows and mean score of each user in each genre of the genre list."""
+    return ranking.user_genre_affinity(
+        movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list")
+    )
+
+
+def tag_trends(spark: SparkSession, folder: str, k: int = 10, tz: str = "UTC") -> DataFrame:
+    """The ``k`` most used tags (case-folded) of every calendar month."""
+    return catalog.tag_trends(tags(spark, folder), k, tz)
