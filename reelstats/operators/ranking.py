@@ -73,6 +73,14 @@ def scored_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return movies.select("mid", "genres").join(average_scores(ratings), "mid", "inner")
 
 
+def averaged_genre_candidates(
+    movies: DataFrame, averages: DataFrame, genres: Iterable[str] = DEFAULT_GENRES
+) -> DataFrame:
+    """``genre_candidates`` from per-movie averages ``(mid, avg)`` computed elsewhere."""
+    scored = movies.select("mid", "genres").join(averages.select("mid", "avg"), "mid", "inner")
+    return match_genre_list(scored, genres).select(F.col("genre").alias("genres"), "mid", "avg")
+
+
 def genre_candidates(
     movies: DataFrame, ratings: DataFrame, genres: Iterable[str] = DEFAULT_GENRES
 ) -> DataFrame:

@@ -49,6 +49,39 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg"))
 
 
+def movie_month_totals(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Ratings reduced to one row per movie and month: ``(mid, yearmonth, count, total, numeric)``.
+
+    ``count`` counts rows, ``total`` sums the scores and ``numeric`` counts the
+    non-null scores.  All-time counts, monthly counts and averages are exact
+    roll-ups of it, so a job that needs all three scans and shuffles the
+    ratings once; the table has at most one row per movie and month.
+    """
+    return ratings.groupBy("mid", year_month("timestamp", tz).alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("score").alias("total"), F.count("score").alias("numeric")
+    )
+
+
+def counts_from_totals(totals: DataFrame) -> DataFrame:
+    """``rating_counts`` rolled up from ``movie_month_totals``: ``(mid, count)``."""
+    return totals.groupBy("mid").agg(F.sum("count").alias("count"))
+
+
+def monthly_counts_from_totals(totals: DataFrame) -> DataFrame:
+    """``monthly_rating_counts`` read off ``movie_month_totals``: ``(mid, count, yearmonth)``."""
+    return totals.select("mid", "count", "yearmonth")
+
+
+def averages_from_totals(totals: DataFrame) -> DataFrame:
+    """``average_scores`` rolled up from ``movie_month_totals``: ``(mid, avg)``.
+
+    The sum of scores over the count of non-null scores; null when a movie
+    has no non-null score, NaN when any score is NaN, as ``avg`` gives.
+    """
+    numeric = F.sum("numeric")
+    return totals.groupBy("mid").agg((F.sum("total") / F.when(numeric > 0, numeric)).alias("avg"))
+
+
 def user_rating_counts(ratings: DataFrame) -> DataFrame:
     """Rating activity per user: rows, distinct movies, first and last rating time."""
     return ratings.groupBy("uid").agg(

@@ -3,16 +3,19 @@
 ``rate_more_movies`` holds all-time rating counts per movie,
 ``rate_more_recently_movies`` the counts per movie and month,
 ``average_movies`` the mean score per movie and ``genres_top_movies`` the
-best-first list of top movies per genre.  Each table is computed from its own
-definition by its own Spark job (the four run concurrently) and replaced in
-one atomic commit, so a rerun after a stop leaves
-exactly the tables of one clean run.
+best-first list of top movies per genre.  The ratings are scanned and
+shuffled once, into per-movie monthly totals (count, score sum, numeric
+count) that are kept across the four outputs; each table is rolled up from
+them by its own Spark job (the four run concurrently) and replaced in one
+atomic commit, so a rerun after a stop leaves exactly the tables of one
+clean run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import schemas
@@ -38,17 +41,26 @@ def compute_statistics(
     movies = scan_table(spark, movies_location, schemas.MOVIE)
     ratings = scan_table(spark, ratings_location, schemas.RATING)
     genres = tuple(genres)
+    # Kept on executors (memory, then disk) for the four writers; a lost
+    # block is recomputed from the ratings scan.
+    totals = stats.movie_month_totals(ratings, tz).persist(StorageLevel.MEMORY_AND_DISK)
+    totals.count()
+    averages = stats.averages_from_totals(totals)
     results = {
-        schemas.RATE_MORE_MOVIES: stats.rating_counts(ratings),
-        schemas.RATE_MORE_RECENTLY_MOVIES: stats.monthly_rating_counts(ratings, tz),
-        schemas.AVERAGE_MOVIES: stats.average_scores(ratings),
+        schemas.RATE_MORE_MOVIES: stats.counts_from_totals(totals),
+        schemas.RATE_MORE_RECENTLY_MOVIES: stats.monthly_counts_from_totals(totals),
+        schemas.AVERAGE_MOVIES: averages,
         schemas.GENRES_TOP_MOVIES: ranking.genre_recommendations(
-            ranking.top_k_per_genre(ranking.genre_candidates(movies, ratings, genres), k)
+            ranking.top_k_per_genre(ranking.averaged_genre_candidates(movies, averages, genres), k)
         ),
     }
+
     def write(name: str, result: DataFrame):
         return lambda: replace_table(result, f"{out}/{name}")
 
-    run_all(spark, {name: write(name, result) for name, result in results.items()})
+    try:
+        run_all(spark, {name: write(name, result) for name, result in results.items()})
+    finally:
+        totals.unpersist()
     counts = [(name, read_table(spark, f"{out}/{name}").count()) for name in results]
     return spark.createDataFrame(counts, schemas.OUTPUT_COUNT)
