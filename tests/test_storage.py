@@ -87,6 +87,22 @@ def test_clustered_files_cover_disjoint_ranges(spark, scratch, data_dir):
     assert ok, why
 
 
+def test_clustered_files_hold_at_most_the_row_cap(spark, scratch, data_dir):
+    ratings = queries.ratings(spark, f"{data_dir}/sf0.01")
+    total = ratings.count()
+    folder = cluster_by_key(ratings, f"{scratch}/r", ["mid"], ("uid", "timestamp"), rows_per_file=1000)
+    sizes = [
+        pq.read_metadata(os.path.join(folder, name)).num_rows
+        for name in os.listdir(folder)
+        if name.endswith(".parquet")
+    ]
+    assert max(sizes) <= 1000 and sum(sizes) == total
+    assert len(sizes) >= total // 1000
+    ranges = _file_ranges(folder, "mid")
+    disjoint = sum(hi <= lo for (_, hi), (lo, _) in zip(ranges, ranges[1:]))
+    assert disjoint == len(ranges) - 1, "files cut from sorted partitions still cover consecutive ranges"
+
+
 def test_strict_load_fails_quoting_a_line_and_writes_nothing(spark, scratch):
     movie_lines = lines_frame(spark, MOVIE_LINES + ["   "])
     with pytest.raises(lines.BadLineError, match="movies line 6"):
