@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import contains_ignore_case
 from reelstats.operators.catalog import distinct_movies
 from reelstats.operators.skew import split_hot_join
-from reelstats.operators.stats import average_scores
+from reelstats.operators.stats import average_scores, movie_month_totals
 from reelstats.schemas import DEFAULT_GENRES
 
 # A genre table up to this many rows is broadcast to every task and matched
@@ -203,3 +203,25 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame, genre_table: Data
         .groupBy("uid", "genre")
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg"))
     )
+
+
+def genre_monthly_ratings(
+    movies: DataFrame, ratings: DataFrame, genre_table: DataFrame, tz: str = "UTC"
+) -> DataFrame:
+    """Rating rows and mean score per listed genre and calendar month: ``(genre, yearmonth, ratings, avg)``.
+
+    A genre's popularity over time.  Ratings are first reduced to per-movie
+    monthly totals (a partial aggregate before the shuffle), so the genre
+    match joins at most one row per movie and month, never raw ratings, and a
+    heavily rated movie adds no skew.  A rating belongs to every listed genre
+    its movie matches (by the movie's greatest catalogue row); months and
+    genres without ratings have no row.
+    """
+    totals = movie_month_totals(ratings, tz)
+    genres = match_genre_table(distinct_movies(movies).select("mid", "genres"), genre_table).select("mid", "genre")
+    numeric = F.sum("numeric")
+    return (
+        totals.join(genres, "mid")
+        .groupBy("genre", "yearmonth")
+        .agg(F.sum("count").alias("ratings"), (F.sum("total") / F.when(numeric > 0, numeric)).alias("avg"))
+    )

@@ -483,3 +483,10 @@ def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def tag_trends(spark: SparkSession, folder: str, k: int = 10, tz: str = "UTC") -> DataFrame:
     """The ``k`` most used tags (case-folded) of every calendar month."""
     return catalog.tag_trends(tags(spark, folder), k, tz)
+
+
+def genre_monthly_ratings(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Rating rows and mean score per genre of the genre list and calendar month."""
+    return ranking.genre_monthly_ratings(
+        movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list"), tz
+    )
