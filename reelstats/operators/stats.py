@@ -82,6 +82,22 @@ def averages_from_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("mid").agg((F.sum("total") / F.when(numeric > 0, numeric)).alias("avg"))
 
 
+def movie_score_trend(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Each movie's rating rows and mean score per calendar month: ``(mid, yearmonth, ratings, avg)``.
+
+    Shows how a movie's reception changes over time.  Read off the per-movie
+    monthly totals (one partial aggregate of the ratings); months without
+    ratings have no row, and a month whose scores are all null gets null.
+    """
+    totals = movie_month_totals(ratings, tz)
+    return totals.select(
+        "mid",
+        "yearmonth",
+        F.col("count").alias("ratings"),
+        (F.col("total") / F.when(F.col("numeric") > 0, F.col("numeric"))).alias("avg"),
+    )
+
+
 def user_rating_counts(ratings: DataFrame) -> DataFrame:
     """Rating activity per user: rows, distinct movies, first and last rating time."""
     return ratings.groupBy("uid").agg(

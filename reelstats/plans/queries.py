@@ -490,3 +490,8 @@ def genre_monthly_ratings(spark: SparkSession, folder: str, tz: str = "UTC") ->
     return ranking.genre_monthly_ratings(
         movies(spark, folder), ratings(spark, folder), table(spark, folder, "genre_list"), tz
     )
+
+
+def movie_score_trend(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Each movie's rating rows and mean score per calendar month."""
+    return stats.movie_score_trend(ratings(spark, folder), tz)
