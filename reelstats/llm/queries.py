@@ -12,6 +12,7 @@ from reelstats.llm.packing import pack_documents
 from reelstats.llm.repetition import repetition_report
 from reelstats.llm.sitelines import drop_site_lines, page_site, page_text
 from reelstats.llm.tokencounts import count_tokens
+from reelstats.llm.vectorsearch import nearest_neighbours
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates, of which the smallest id is kept."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
