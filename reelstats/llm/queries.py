@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.bpe import read_vocabulary
+from reelstats.llm.debruijn import remove_repeated_passages
 from reelstats.llm.minhash import near_duplicates
 from reelstats.llm.mixing import mix_sources
 from reelstats.llm.packing import pack_documents
@@ -13,6 +14,7 @@ from reelstats.llm.repetition import repetition_report
 from reelstats.llm.sitelines import drop_site_lines, page_site, page_text
 from reelstats.llm.tokencounts import count_tokens
 from reelstats.llm.vectorsearch import nearest_neighbours
+from reelstats.llm.weaklabels import quality_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +68,14 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the votes of simple labellers, and whether it is kept."""
+    return quality_scores(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one holds already, and the hash of the rest."""
+    found = remove_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes worked on at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -96,14 +96,30 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, rows, span_hashes(data, starts, ends))
 
 
-def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every ``n`` consecutive words of one text, and the number of its first word."""
-    count = max(0, len(words.hashes) - n + 1)
+def rolled_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` values in a row."""
+    count = max(0, len(hashes) - n + 1)
     rolled = np.zeros(count, np.uint64)
     for k in range(n):
-        rolled = rolled * np.uint64(_BASE) + words.hashes[k : k + count]
-    at = np.flatnonzero(words.rows[:count] == words.rows[n - 1 : n - 1 + count])
-    return mix(rolled[at]), at
+        rolled = rolled * np.uint64(_BASE) + hashes[k : k + count]
+    return mix(rolled)
+
+
+def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every ``n`` consecutive words of one text, and the number of its first word."""
+    rolled = rolled_hashes(words.hashes, n)
+    at = np.flatnonzero(words.rows[: len(rolled)] == words.rows[n - 1 : n - 1 + len(rolled)])
+    return rolled[at], at
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        reach += step
+    return values
 
 
 def covered(starts: np.ndarray, length: np.ndarray | int, count: int) -> np.ndarray:
