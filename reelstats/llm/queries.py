@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.bpe import read_vocabulary
+from reelstats.llm.bytededup import remove_repeated_bytes
 from reelstats.llm.debruijn import remove_repeated_passages
 from reelstats.llm.minhash import near_duplicates
 from reelstats.llm.mixing import mix_sources
@@ -79,3 +80,11 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How many words of every document an earlier one holds already, and the hash of the rest."""
     found = remove_repeated_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in strings of 400 bytes that occur elsewhere, and the hash of the rest."""
+    found = remove_repeated_bytes(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
