@@ -41,17 +41,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # The planner shuffles the texts once for both joins.
+    # The planner shuffles texts, landmarks and edges once each for their two uses, as long as both read
+    # the same rows; the filters say what the joins would otherwise add on one side.
     texts = docs.where("id is not null")
-    landmarks = texts.mapInArrow(_landmarks, f"id {id_type}, landmark long").repartition("landmark")
+    landmarks = texts.mapInArrow(_landmarks, f"id {id_type}, landmark long").where("id is not null and landmark is not null")
+    landmarks = landmarks.repartition("landmark")
     shared = landmarks.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = landmarks.join(shared.select("landmark"), "landmark", "left_semi")
+    # An inner join: the planner would move a semi join below the shared shuffle.
+    wanted = landmarks.join(shared.select("landmark"), "landmark")
     wanted = wanted.groupBy("id").agg(F.collect_set("landmark").alias("landmarks"))
-    edges = texts.join(wanted, "id").mapInArrow(_edges, f"id {id_type}, edge long, start long").repartition("edge")
+    edges = texts.join(wanted, "id").mapInArrow(_edges, f"id {id_type}, edge long, start long").where("id is not null and edge is not null")
+    edges = edges.repartition("edge")
     sources = edges.groupBy("edge").agg(F.min(F.struct("id", "start")).alias("source"))
     repeated = edges.join(sources, "edge").where("source.id < id")
+    # Both places in one number: there is one entry for every repeated edge.
+    places = F.shiftleft("start", 32).bitwiseOR(F.col("source.start"))
     repeated = repeated.groupBy("id").agg(
-        F.collect_list(F.struct("start", F.col("source.id").alias("source"), F.col("source.start").alias("source_start"))).alias("edges")
+        F.collect_list(places).alias("places"), F.collect_list("source.id").alias("sources")
     )
     schema = f"{id_col} {id_type}, n_words long, n_removed long, kept string, passages {SPANS.format(id=id_type)}"
 
@@ -105,19 +111,18 @@ def _of_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _remove(part: pa.RecordBatch, id_col: str) -> pa.RecordBatch:
     counts, removed, kept, passages = [], [], [], []
-    for text, edges in zip(part.column("text"), part.column("edges")):
+    for text, places, sources in zip(part.column("text"), part.column("places"), part.column("sources")):
         words = (text.as_py() or "").encode().split()  # splits bytes at ASCII white space
         counts.append(len(words))
-        if not edges.is_valid:
+        if not places.is_valid:
             removed.append(0)
             passages.append([])
         else:
-            found = pa.RecordBatch.from_struct_array(edges.values)
-            starts = found["start"].to_numpy()
-            gone = covered(starts, EDGE_WORDS, len(words))
+            places = places.values.to_numpy()
+            gone = covered(places >> 32, EDGE_WORDS, len(words))
             removed.append(int(gone.sum()))
             words = [words[place] for place in np.flatnonzero(~gone).tolist()]
-            passages.append(_paths(found))
+            passages.append(_paths(places, sources.values))
         kept.append(b" ".join(words).decode())
     schema = pa.schema([(name, pa.int64()) for name in ("start", "length", "source", "source_start")])
     if part.schema.field("id").type != pa.int64():
@@ -129,15 +134,15 @@ def _remove(part: pa.RecordBatch, id_col: str) -> pa.RecordBatch:
     )
 
 
-def _paths(edges: pa.RecordBatch) -> list[dict]:
+def _paths(places: np.ndarray, sources: pa.Array) -> list[dict]:
     """Join edges that follow each other both here and in the same source."""
-    edges = edges.sort_by("start")
-    start, source_start = edges["start"].to_numpy(), edges["source_start"].to_numpy()
-    source = edges["source"].to_numpy(zero_copy_only=False)
+    order = np.argsort(places)
+    start, source_start = places[order] >> 32, places[order] & 0xFFFFFFFF
+    source = sources.to_numpy(zero_copy_only=False)[order]
     breaks = (np.diff(start) != 1) | (np.diff(source_start) != 1) | (source[1:] != source[:-1])
     first = np.concatenate([[0], np.flatnonzero(breaks) + 1])
     last = np.append(first[1:], len(start)) - 1
     return [
-        {"start": int(start[a]), "length": int(start[b] - start[a]) + EDGE_WORDS, "source": source[a], "source_start": int(source_start[a])}
+        {"start": int(start[a]), "length": int(start[b] - start[a]) + EDGE_WORDS, "source": source[a].item() if hasattr(source[a], "item") else source[a], "source_start": int(source_start[a])}
         for a, b in zip(first.tolist(), last.tolist())
     ]
