@@ -14,7 +14,7 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # A decimal score: optional sign, digits with an optional fraction, optional
 # exponent; or one of the special values NaN, Infinity and -Infinity.
-DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 SPECIAL_SCORES = ("NaN", "Infinity", "-Infinity")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.text import contains_ignore_case
+from reelstats.functions.text import contains_ignore_case, strip_field
 from reelstats.functions.time import year_month
 from reelstats.operators.skew import split_hot_join
 from reelstats.operators.stats import average_scores
@@ -30,14 +30,14 @@ def tags_per_movie(tags: DataFrame) -> DataFrame:
 def tag_trends(tags: DataFrame, k: int = 10, tz: str = "UTC") -> DataFrame:
     """The ``k`` most used tags of every calendar month: ``(yearmonth, rank, tag, uses, users)``.
 
-    Tags are case-folded with ``lower``; null and empty tags are not counted.
+    Tags are stripped of white space around them and case-folded with ``lower``; null and empty tags are not counted.
     ``uses`` counts tag rows, ``users`` the distinct users behind them; ties
     in ``uses`` go to the smaller tag.  ``yearmonth`` is yyyyMM of the tag's
     epoch-seconds timestamp in ``tz``.  The ranking filter sits on the window,
     so Spark keeps at most ``k`` rows per month and task before the shuffle.
     """
     folded = tags.select(
-        year_month("timestamp", tz).alias("yearmonth"), F.lower("tag").alias("tag"), "uid"
+        year_month("timestamp", tz).alias("yearmonth"), F.lower(strip_field("tag")).alias("tag"), "uid"
     ).where(F.col("tag").isNotNull() & (F.col("tag") != ""))
     counts = folded.groupBy("yearmonth", "tag").agg(
         F.count(F.lit(1)).alias("uses"), F.count_distinct("uid").alias("users")

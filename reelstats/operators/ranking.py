@@ -154,16 +154,22 @@ def genre_movie_counts(movies: DataFrame, ratings: DataFrame, genre_table: DataF
     )
 
 
+def _numeric_scores(ratings: DataFrame) -> DataFrame:
+    """The ratings with NaN scores as null: they count as rows but not in a group's mean."""
+    return ratings.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
+
+
 def genre_average_scores(movies: DataFrame, ratings: DataFrame, genre_table: DataFrame) -> DataFrame:
     """Rating rows and mean score per listed genre: ``(genre, ratings, avg)``.
 
     A rating belongs to every genre its movie matches (by the movie's
     greatest catalogue row).  Ratings are first reduced to one row per movie
     (rows, score sum, numeric count), so a movie with a large share of all
-    ratings enters the genre match as a single row.  Genres without rated
-    movies get 0 and null.
+    ratings enters the genre match as a single row.  Null and NaN scores count
+    as rows and are left out of the mean.  Genres without rated movies get 0
+    and null.
     """
-    per_movie = ratings.groupBy("mid").agg(
+    per_movie = _numeric_scores(ratings).groupBy("mid").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"), F.count("score").alias("numeric")
     )
     rated = distinct_movies(movies).select("mid", "genres").join(per_movie, "mid")
@@ -190,14 +196,14 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame, genre_table: Data
     partial per task before its shuffle, so a user with a large share of all
     ratings reaches the final stage as a few rows per genre.  Ratings of
     movies outside the catalogue or matching no listed genre give no row;
-    null scores count as rows and are skipped by the mean.
+    null and NaN scores count as rows and are left out of the mean.
     """
     per_movie = (
         match_genre_table(distinct_movies(movies).select("mid", "genres"), genre_table)
         .groupBy("mid")
         .agg(F.collect_set("genre").alias("matched"))
     )
-    joined = split_hot_join(ratings.select("uid", "mid", "score"), per_movie, "mid", "inner")
+    joined = split_hot_join(_numeric_scores(ratings).select("uid", "mid", "score"), per_movie, "mid", "inner")
     return (
         joined.select("uid", "score", F.explode("matched").alias("genre"))
         .groupBy("uid", "genre")
@@ -215,9 +221,10 @@ def genre_monthly_ratings(
     match joins at most one row per movie and month, never raw ratings, and a
     heavily rated movie adds no skew.  A rating belongs to every listed genre
     its movie matches (by the movie's greatest catalogue row); months and
-    genres without ratings have no row.
+    genres without ratings have no row.  Null and NaN scores count as rows and
+    are left out of the mean.
     """
-    totals = movie_month_totals(ratings, tz)
+    totals = movie_month_totals(_numeric_scores(ratings), tz)
     genres = match_genre_table(distinct_movies(movies).select("mid", "genres"), genre_table).select("mid", "genre")
     numeric = F.sum("numeric")
     return (

@@ -15,6 +15,7 @@ from reelstats.sources.tables import (
     read_table,
     replace_partitions,
     replace_table,
+    table_version,
 )
 
 
@@ -58,20 +59,31 @@ def append_rating_batch(
 
 
 def merge_rating_counts(spark: SparkSession, counts_location: str, rating_lines: DataFrame) -> DataFrame:
-    """Replace the stored per-movie counts with counts merged with a batch's good lines."""
+    """Replace the stored per-movie counts with counts merged with a batch's good lines.
+
+    A batch that was merged before is recorded with the table and adds nothing again.
+    """
+    version = table_version(spark, counts_location)
+    txn = {"app": f"rating-counts:{batch_fingerprint(rating_lines)}", "version": 0}
     stored = read_table(spark, counts_location, schemas.RATING_COUNT)
     merged = incremental.merge_counts(stored, lines.ingest_ratings(rating_lines))
-    replace_table(merged, counts_location)
+    replace_table(merged, counts_location, txn=txn, based_on=version)
     return read_table(spark, counts_location, schemas.RATING_COUNT)
 
 
 def merge_average_scores(
     spark: SparkSession, state_location: str, averages_location: str, rating_lines: DataFrame
 ) -> DataFrame:
-    """Merge a batch's good lines into stored mean state; replace the state and the averages."""
+    """Merge a batch's good lines into stored mean state; replace the state and the averages.
+
+    A batch that was merged before is recorded with the state and adds nothing
+    again; a rerun after a stop between the two writes renews the averages.
+    """
+    version = table_version(spark, state_location)
+    txn = {"app": f"score-state:{batch_fingerprint(rating_lines)}", "version": 0}
     stored = read_table(spark, state_location)
     state = incremental.merge_score_state(stored, lines.ingest_ratings(rating_lines))
-    replace_table(state, state_location)
+    replace_table(state, state_location, txn=txn, based_on=version)
     merged = read_table(spark, state_location)
     replace_table(incremental.averages_from_state(merged), averages_location)
     return read_table(spark, averages_location)
@@ -106,9 +118,10 @@ def apply_catalogue_updates(
     touched = [r[0] for r in _with_bucket(ids, buckets).select("bucket").distinct().collect()]
     if not touched:
         return []
+    version = table_version(spark, location)
     paths = partition_paths(spark, location, "bucket", touched)
     current = (
         spark.read.schema(schemas.MOVIE).parquet(*paths) if paths else spark.createDataFrame([], schemas.MOVIE)
     )
     merged = catalog.apply_movie_updates(current, updates)
-    return replace_partitions(_with_bucket(merged, buckets), location, "bucket")
+    return replace_partitions(_with_bucket(merged, buckets), location, "bucket", based_on=version)

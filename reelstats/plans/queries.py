@@ -11,8 +11,6 @@ read back from storage.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from reelstats.sources.documents import (
 from reelstats.sources.tables import cluster_by_key, read_table, replace_table, scan_table
 from reelstats.workspace import run_folder
 
-_LOG = logging.getLogger(__name__)
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read stored table ``name`` of ``folder`` and check it against its declared record."""
@@ -386,17 +382,11 @@ def _line_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def load_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict load job over the raw files; no rows when a bad line stops it.
+    """The strict load job over the raw files: a bad line stops it with an error that quotes the line.
 
-    The job itself raises ``BadLineError`` and writes nothing; this query
-    reports that outcome as an empty ``(output, rows)`` result and logs the
-    quoted line.
+    Nothing is written then.
     """
-    try:
-        return load.load_catalogue(spark, *_line_tables(spark, folder), run_folder(spark, "load"))
-    except lines.BadLineError as error:
-        _LOG.error("load stopped: %s", error)
-        return spark.createDataFrame([], schemas.OUTPUT_COUNT)
+    return load.load_catalogue(spark, *_line_tables(spark, folder), run_folder(spark, "load"))
 
 
 def load_catalogue_with_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ WITH best AS (
     FROM movies
   ) WHERE pick = 1
 )
-SELECT g.genre, count(r.mid) AS ratings, avg(r.score) AS avg
+SELECT g.genre, count(r.mid) AS ratings, avg(CASE WHEN NOT isnan(r.score) THEN r.score END) AS avg
 FROM genre_list g
 LEFT JOIN best b ON contains(lower(b.genres), lower(g.genre))
 LEFT JOIN ratings r ON r.mid = b.mid

@@ -14,6 +14,6 @@ FROM stripped
 WHERE n >= 4
   AND regexp_full_match(uid, '[+-]?[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
   AND regexp_full_match(mid, '[+-]?[0-9]+') AND TRY_CAST(mid AS BIGINT) IS NOT NULL
-  AND (regexp_full_match(score, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND (regexp_full_match(score, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
        OR score IN ('NaN', 'Infinity', '-Infinity'))
   AND regexp_full_match(ts, '[+-]?[0-9]+') AND TRY_CAST(ts AS INTEGER) IS NOT NULL

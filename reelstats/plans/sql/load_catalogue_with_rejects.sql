@@ -17,7 +17,7 @@ WITH lines AS (
       ELSE regexp_full_match(f1, '[+-]?[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL
        AND regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL
        AND (source = 'tags'
-            OR regexp_full_match(f3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            OR regexp_full_match(f3, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
             OR f3 IN ('NaN', 'Infinity', '-Infinity'))
        AND regexp_full_match(f4, '[+-]?[0-9]+') AND TRY_CAST(f4 AS INTEGER) IS NOT NULL
     END AS good

@@ -21,7 +21,7 @@ WITH strip AS (
       WHEN NOT (regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL)
         THEN 'mid is not a valid long'
       WHEN source = 'ratings'
-           AND NOT (regexp_full_match(f3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND NOT (regexp_full_match(f3, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
                     OR f3 IN ('NaN', 'Infinity', '-Infinity'))
         THEN 'score is not a valid double'
       WHEN NOT (regexp_full_match(f4, '[+-]?[0-9]+') AND TRY_CAST(f4 AS INTEGER) IS NOT NULL)

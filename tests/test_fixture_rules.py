@@ -133,7 +133,7 @@ def test_bad_rating_lines_are_rejected_in_both_ansi_modes(spark, line, ansi):
 
 def test_score_spellings(spark):
     # Made-up lines covering each accepted score spelling.
-    frame = lines_frame(spark, ["1,1,NaN,5", "1,1,Infinity,5", "1,1,-Infinity,5", "1,1,4,5", "1,1,1e1,5", "1,1,+.5,5"])
+    frame = lines_frame(spark, ["1,1,NaN,5", "1,1,Infinity,5", "1,1,-Infinity,5", "1,1,4,5", "1,1,1e1,5", "1,1,+0.5,5", "1,1,.5,5"])
     scores = [r["score"] for r in lines.ingest_ratings(frame).orderBy("line_id").collect()]
     assert str(scores[0]) == "nan" and scores[1:] == [float("inf"), float("-inf"), 4.0, 10.0, 0.5]
 
