@@ -11,6 +11,7 @@ import os
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -41,6 +42,23 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(vocabulary: str, text: str) -> list[int]:
+    """The ids of a text, strings of special tokens inside it included.
+
+    The fast encoder gives up on about a million white-space characters in a
+    row; such a text is left to the ``tokenizers`` library.
+    """
+    try:
+        return encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _library(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def _library(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]

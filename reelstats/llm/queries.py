@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.bpe import read_vocabulary
 from reelstats.llm.bytededup import remove_repeated_bytes
+from reelstats.llm.centroids import cluster_vectors
 from reelstats.llm.debruijn import remove_repeated_passages
 from reelstats.llm.minhash import near_duplicates
 from reelstats.llm.mixing import mix_sources
@@ -14,8 +15,10 @@ from reelstats.llm.packing import pack_documents
 from reelstats.llm.repetition import repetition_report
 from reelstats.llm.sitelines import drop_site_lines, page_site, page_text
 from reelstats.llm.tokencounts import count_tokens
+from reelstats.llm.tokenfiles import read_token_files, write_token_files
 from reelstats.llm.vectorsearch import nearest_neighbours
 from reelstats.llm.weaklabels import quality_scores
+from reelstats.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +91,17 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after ten rounds with 8 centroids."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of all documents written to packed files and read back: place, length and checksum of each."""
+    files = run_folder(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), read_vocabulary(), files)
+    return read_token_files(spark, files).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

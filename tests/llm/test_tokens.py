@@ -71,3 +71,11 @@ def test_empty_table_and_repeated_rows(spark, vocabulary):
     assert pack_documents(docs.limit(0), vocabulary).count() == count_tokens(docs.limit(0), vocabulary).count() == 0
     assert sorted(r.n_tokens for r in count_tokens(docs, vocabulary).collect()) == [0, 2, 2]
     assert sorted(r.length for r in pack_documents(docs.coalesce(1), vocabulary).collect()) == [1, 3, 3]
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(spark, vocabulary, space):
+    text = space * 2_000_000 + "a"
+    ids = library_ids(vocabulary, [text])[0]
+    assert [r.n_tokens for r in count_tokens(frame(spark, [text]), vocabulary).collect()] == [len(ids)]
+    assert sum(r.length for r in pack_documents(frame(spark, [text]), vocabulary).collect()) == len(ids) + 1
