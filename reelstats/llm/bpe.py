@@ -10,6 +10,7 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -23,9 +24,42 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+class Encoder:
+    """Gives the ids of texts, strings of special tokens inside them included."""
+
+    def __init__(self, vocabulary: str):
+        self.encoding = _fast_encoding(vocabulary)
+        self._vocabulary = vocabulary
+        self._library: Tokenizer | None = None
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids as unsigned 32-bit numbers.
+
+        The fast encoder gives up on about a million white-space characters in a
+        row; such a text is left to the ``tokenizers`` library.
+        """
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._library = self._library or Tokenizer.from_str(self._vocabulary)
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def count(self, text: str) -> int:
+        """The number of ids; for short texts faster than ``ids``."""
+        try:
+            return len(self.encoding.encode(text, allowed_special="all"))
+        except ValueError:
+            return len(self.ids(text))
+
+
 @lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder with exactly the ids of the vocabulary; other kinds of vocabulary are refused."""
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of a vocabulary; call it once per task, since finding it compares the whole vocabulary."""
+    return Encoder(vocabulary)
+
+
+def _fast_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """An encoding with exactly the ids of the vocabulary; other kinds of vocabulary are refused."""
     spec = json.loads(vocabulary)
     model, split = spec["model"], spec["pre_tokenizer"] or {}
     plain = not spec["normalizer"] and not model.get("ignore_merges") and not model.get("dropout")
@@ -42,23 +76,6 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(vocabulary: str, text: str) -> list[int]:
-    """The ids of a text, strings of special tokens inside it included.
-
-    The fast encoder gives up on about a million white-space characters in a
-    row; such a text is left to the ``tokenizers`` library.
-    """
-    try:
-        return encoder(vocabulary).encode(text, allowed_special="all")
-    except ValueError:
-        return _library(vocabulary).encode(text, add_special_tokens=False).ids
-
-
-@lru_cache(maxsize=2)
-def _library(vocabulary: str) -> Tokenizer:
-    return Tokenizer.from_str(vocabulary)
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]

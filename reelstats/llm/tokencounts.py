@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstats.llm.bpe import token_ids
+from reelstats.llm.bpe import encoder
 from reelstats.llm.wordarrays import SPACE, slices, span_hashes, text_bytes
 
 #: Pre-tokens whose counts a task remembers from slice to slice.
@@ -39,7 +39,7 @@ def count_tokens(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {}
+        encode, known = encoder(vocabulary), {}
         for batch in batches:
             for part in slices(batch, text_col):
                 data, offsets = text_bytes(part.column(text_col))
@@ -50,7 +50,7 @@ def count_tokens(
                 for place, (key, start, end) in enumerate(zip(keys.tolist(), starts[first].tolist(), ends[first].tolist())):
                     if (found := known.get(key)) is None:
                         text = data[start:end].tobytes().decode()
-                        found = known[key] = len(token_ids(vocabulary, text))
+                        found = known[key] = encode.count(text)
                     tokens[place] = found
                 if len(known) > REMEMBERED:
                     known.clear()

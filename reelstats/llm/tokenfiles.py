@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe import token_ids
+from reelstats.llm.bpe import encoder
 from reelstats.llm.idblocks import BLOCK, pack, unpack
 
 #: Ids held before they are packed, and read back at once.
@@ -44,11 +44,11 @@ def write_token_files(
     order = ["id", F.xxhash64("text"), "text"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
+        encode, writer = encoder(vocabulary), None
         for batch in batches:
             for name, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 writer = writer or _Writer(f"{folder}/{uuid.uuid4().hex}.ids")
-                writer.add(name, [*token_ids(vocabulary, text.as_py()), end_token])
+                writer.add(name, np.append(encode.ids(text.as_py()), np.uint32(end_token)))
         if writer:
             part = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_pylist([{"part": part, **writer.close()}], pa.schema(
@@ -96,12 +96,12 @@ class _Writer:
         self.names: list[int] = []
         self.ends: list[int] = []
 
-    def add(self, name: int | None, ids: list[int]) -> None:
+    def add(self, name: int | None, ids: np.ndarray) -> None:
         self.unnamed += name is None
         self.names.append(name or 0)
         self.tokens += len(ids)
         self.ends.append(self.tokens)
-        self.waiting.append(np.array(ids, "<u4"))
+        self.waiting.append(ids)
         self.held += len(ids)
         if self.held >= GROUP:
             ids = np.concatenate(self.waiting)
