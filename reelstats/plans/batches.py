@@ -104,16 +104,18 @@ def store_catalogue(movies: DataFrame, location: str, buckets: int = CATALOGUE_B
 
 
 def apply_catalogue_updates(
-    spark: SparkSession, location: str, updates: DataFrame, buckets: int = CATALOGUE_BUCKETS
+    spark: SparkSession, location: str, updates: DataFrame, buckets: int = CATALOGUE_BUCKETS, txn: dict | None = None
 ) -> list:
     """Upsert a batch of movie updates into the stored catalogue by movie id.
 
     Only the buckets of the updated ids are read and rewritten, in one commit;
     rows of every other bucket keep their files.  Within a touched bucket,
     rows of ids without updates are carried over unchanged, repeats included.
-    Applying the same batch again gives the same table.  Returns the buckets
-    rewritten.
+    Applying the same batch again gives the same table, and with ``txn`` changes
+    nothing even after other batches.  Returns the buckets rewritten.
     """
+    if txn is not None and is_committed(spark, location, txn["app"], txn["version"]):
+        return []
     ids = updates.select("mid").distinct()
     touched = [r[0] for r in _with_bucket(ids, buckets).select("bucket").distinct().collect()]
     if not touched:
@@ -124,4 +126,4 @@ def apply_catalogue_updates(
         spark.read.schema(schemas.MOVIE).parquet(*paths) if paths else spark.createDataFrame([], schemas.MOVIE)
     )
     merged = catalog.apply_movie_updates(current, updates)
-    return replace_partitions(_with_bucket(merged, buckets), location, "bucket", based_on=version)
+    return replace_partitions(_with_bucket(merged, buckets), location, "bucket", based_on=version, txn=txn)

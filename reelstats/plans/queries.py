@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.operators import approx, catalog, factors, graph, quality, ranking, similarity, stats
+from reelstats.operators import approx, catalog, factors, graph, quality, ranking, search, similarity, stats
 from reelstats.plans import load, statistics
 from reelstats.plans.sql_views import sql_over_views
 from reelstats.sources import lines
@@ -485,3 +485,10 @@ def genre_monthly_ratings(spark: SparkSession, folder: str, tz: str = "UTC") ->
 def movie_score_trend(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Each movie's rating rows and mean score per calendar month."""
     return stats.movie_score_trend(ratings(spark, folder), tz)
+
+
+def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the weighted word index of the movie documents and read it back."""
+    location = run_folder(spark, "search-index")
+    search.build_index(catalog.movie_documents(movies(spark, folder), tags(spark, folder)), location)
+    return read_table(spark, location)

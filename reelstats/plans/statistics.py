@@ -45,6 +45,18 @@ def compute_statistics(
     # block is recomputed from the ratings scan.
     totals = stats.movie_month_totals(ratings, tz).persist(StorageLevel.MEMORY_AND_DISK)
     totals.count()
+    try:
+        names = store_statistics(movies, totals, out, genres, k)
+    finally:
+        totals.unpersist()
+    counts = [(name, read_table(spark, f"{out}/{name}").count()) for name in names]
+    return spark.createDataFrame(counts, schemas.OUTPUT_COUNT)
+
+
+def store_statistics(
+    movies: DataFrame, totals: DataFrame, out: str, genres: Iterable[str] = schemas.DEFAULT_GENRES, k: int = 10
+) -> list[str]:
+    """Replace the four statistics tables under ``out`` from per-movie monthly totals; returns their names."""
     averages = stats.averages_from_totals(totals)
     results = {
         schemas.RATE_MORE_MOVIES: stats.counts_from_totals(totals),
@@ -58,9 +70,5 @@ def compute_statistics(
     def write(name: str, result: DataFrame):
         return lambda: replace_table(result, f"{out}/{name}")
 
-    try:
-        run_all(spark, {name: write(name, result) for name, result in results.items()})
-    finally:
-        totals.unpersist()
-    counts = [(name, read_table(spark, f"{out}/{name}").count()) for name in results]
-    return spark.createDataFrame(counts, schemas.OUTPUT_COUNT)
+    run_all(totals.sparkSession, {name: write(name, result) for name, result in results.items()})
+    return list(results)
