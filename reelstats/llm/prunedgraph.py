@@ -25,22 +25,21 @@ ENTRIES = 32
 
 @dataclass
 class Graph:
-    points: np.ndarray  # (n, d), laid out so that the nearest point has the largest inner product
+    points: np.ndarray  # (n, d), of length 1
     edges: np.ndarray  # (n, DEGREE), filled up with -1
     entries: np.ndarray  # where searches start
 
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more dimension, whose distance order is that of the inner products with any query."""
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors' directions, as vectors of length 1."""
     vectors = vectors.astype(np.float64)
-    norms = np.linalg.norm(vectors, axis=1)
-    top = norms.max(initial=0) or 1.0
-    extra = np.sqrt(np.maximum(0, 1 - (norms / top) ** 2))
-    return np.hstack([vectors / top, extra[:, None]]).astype(np.float32)
+    largest = np.abs(vectors).max(axis=1, keepdims=True)  # keeps the squares in range
+    vectors = vectors / largest
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
 def build(vectors: np.ndarray) -> Graph:
-    points = lift(vectors)
+    points = unit(vectors)
     count = len(points)
     order = np.random.default_rng(count).permutation(count)
     graph = Graph(points, np.full((count, DEGREE), -1, np.int32), order[:1])

@@ -14,6 +14,7 @@ from reelstats.llm.mixing import mix_sources
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.repetition import repetition_report
 from reelstats.llm.sitelines import drop_site_lines, page_site, page_text
+from reelstats.llm.stored import stored
 from reelstats.llm.tokencounts import count_tokens
 from reelstats.llm.tokenfiles import read_token_files, write_token_files
 from reelstats.llm.vectorsearch import nearest_neighbours
@@ -43,6 +44,7 @@ def pages_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select(
         "page_id", page_site("url").alias("host"), page_text("html").alias("text")
     )
+    pages = stored(pages, "page-texts")  # read twice, extracted once
     pages = pages.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)))
     left = drop_site_lines(pages, site_col="host")
     lines = F.when(F.col("text").isNull() | (F.col("text") == ""), 0).otherwise(F.size(F.split("text", "\n")))
@@ -86,10 +88,18 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of every document lie in strings of 400 bytes that occur elsewhere, and the hash of the rest."""
+    """How many bytes of every document lie in strings of 400 bytes that occur elsewhere, the hash of the rest and its text.
+
+    Where a cut splits a character, the text holds a replacement character.
+    """
     found = remove_repeated_bytes(_table(spark, folder, "documents"))
     return found.select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

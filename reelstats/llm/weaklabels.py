@@ -52,14 +52,14 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without words, null ones included, get 0 and are not kept.  Rows are scored
     one by one, so repeated rows and null ids keep their rows; other columns
     are not read.  The scorer is trained on at most ``TRAINING_DOCS``
-    documents, picked by a hash of their text.
+    documents, picked by a hash of their id and text.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = stored(docs.select("text").mapInArrow(_count_votes, "votes int, documents long"), "votes")
     # There are at most 3 to the number of labellers patterns.
     patterns = counts.groupBy("votes").agg(F.sum("documents").alias("documents")).orderBy("votes").collect()
     bad = dict(zip((r.votes for r in patterns), posteriors(patterns).tolist()))
-    weights = _train(docs, bad)
+    weights = _train(docs, bad, sum(r.documents for r in patterns))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +167,15 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"votes": met.astype(np.int32), "documents": counts[met]})
 
 
-def _train(docs: DataFrame, bad: dict[int, float]) -> np.ndarray:
-    """Weights of a logistic regression on the posterior labels; the last is the constant."""
-    sample = docs.where("text is not null").select("text", F.xxhash64("text").alias("place"))
+def _train(docs: DataFrame, bad: dict[int, float], total: int) -> np.ndarray:
+    """Weights of a logistic regression on the posterior labels; the last is the constant.
+
+    Of ``total`` documents with words only about as many as are trained on
+    reach the task that fits the weights.
+    """
+    sample = docs.where("text is not null").select("text", F.xxhash64("id", "text").alias("place"))
+    share = min(1.0, 1.2 * TRAINING_DOCS / max(1, total))
+    sample = sample.where(F.col("place") <= min(int((2 * share - 1) * 2**63), 2**63 - 1))
     sample = sample.orderBy("place").limit(TRAINING_DOCS).select("text", F.lit(0).alias("group"))
 
     def fit(texts: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Prime, base and byte values of the two polynomials that hash a span.
+_FIELDS = [
+    (prime, base, np.random.default_rng(base).integers(1, prime, 256, dtype=np.uint64))
+    for prime, base in ((2**31 - 1, 1_283_906_671), (2**31 - 19, 745_104_823))
+]
 #: Bytes that separate words.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -67,18 +71,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    """``base`` to the powers 0, 1, ... modulo 2**64."""
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def _powers(base: int, prime: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0, 1, ... modulo ``prime``."""
+    table = np.ones(1, np.uint64)
+    while len(table) < count:
+        table = np.concatenate([table, table * np.uint64(pow(base, len(table), prime)) % np.uint64(prime)])
+    return table[:count]
+
+
+@lru_cache(maxsize=2 * len(_FIELDS))
+def _usual_powers(base: int, prime: int) -> np.ndarray:
+    return _powers(base, prime, 2 * SLICE_BYTES)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, equal for equal bytes anywhere."""
+    """A 64-bit hash of each span of bytes, equal for equal bytes anywhere.
+
+    Each half is a polynomial over a prime field: modulo a power of two, some
+    long texts that differ in every letter would get the same value.
+    """
+    powers = _usual_powers if len(data) < 2 * SLICE_BYTES else partial(_powers, count=len(data) + 1)
+    hashes = (ends - starts).astype(np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    for prime, base, values in _FIELDS:
+        field = np.uint64(prime)
+        np.cumsum(values[data] * powers(base, prime)[: len(data)] % field, out=sums[1:])
+        back = powers(pow(base, -1, prime), prime)[starts]
+        hashes = mix(hashes) ^ ((sums[ends] - sums[starts]) % field * back % field)
+    return mix(hashes)
 
 
 def find_words(texts: pa.Array, lower: bool = False) -> Words:

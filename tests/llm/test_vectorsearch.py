@@ -52,3 +52,24 @@ def test_odd_vectors(spark):
     scores = {(r.query_id, r.id): r.score for r in vectorsearch.nearest_neighbours(frame, frame).collect()}
     assert scores[1, 8] == pytest.approx(102) and scores[2, 1] == pytest.approx(1)
     assert vectorsearch.nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_recall_on_random_vectors_of_unequal_length(spark, spread):
+    pick = np.random.default_rng(4)
+    vectors = pick.normal(size=(3000, 32)) * pick.lognormal(0, spread, (3000, 1))
+    rows = list(enumerate(vectors.tolist()))
+    frame = spark.createDataFrame([(*row, "x", "y") for row in rows], SCHEMA)
+    got = results(vectorsearch.nearest_neighbours(frame, frame.where("vec_id % 20 = 0")))
+    wanted = exact(rows, [row for row in rows if row[0] % 20 == 0], 20)
+    assert np.mean([len(set(got[q]) & set(wanted[q])) / 20 for q in wanted]) > 0.9
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    pick = np.random.default_rng(5)
+    # The first component alone decides the score of the query.
+    rows = [(int(i), [1.0, *pick.normal(size=3).round(2).tolist()]) for i in pick.permutation(np.arange(1000, 1060))]
+    rows.append((20, [1.0, 0.0, 0.0, 0.0]))
+    frame = spark.createDataFrame([(*row, "x", "y") for row in rows], SCHEMA)
+    got = results(vectorsearch.nearest_neighbours(frame, frame.where("vec_id = 20")))
+    assert got == {20: list(range(1000, 1020))}
