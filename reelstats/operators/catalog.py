@@ -173,3 +173,32 @@ def movie_profile(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> Dat
         .join(tags_per_movie(tags), "mid", "left")
         .select("mid", "name", "genres", F.coalesce("count", F.lit(0)).alias("count"), "avg", "tags")
     )
+
+
+def people_profiles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One summary per actor and per director: ``(role, person, movies, ratings, avg, top_mid)``.
+
+    Names are split at ``|`` and stripped; empty ones name nobody, and case and accents
+    make different people.  ``avg`` is the mean over all finite scores of the person's
+    movies, null without one; ``top_mid`` is the movie with the most ratings, ties to
+    the smaller id.  Ratings are reduced to one row per movie before they meet people.
+    """
+    finite = F.when(F.abs("score") < float("inf"), F.col("score"))
+    scores = ratings.groupBy("mid").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(finite).alias("total"), F.count(finite).alias("numeric")
+    )
+
+    def named(role: str, column: str) -> DataFrame:
+        names = F.array_distinct(F.transform(F.split(column, r"\|"), strip_field))
+        people = distinct_movies(movies).select("mid", F.lit(role).alias("role"), F.explode(names).alias("person"))
+        return people.where(F.col("person") != "")
+
+    credits = named("actor", "actors").unionByName(named("director", "directors")).join(scores, "mid", "left")
+    rows = F.coalesce("rows", F.lit(0))
+    best = F.max(F.struct(rows.alias("rows"), (-F.col("mid")).alias("behind")))
+    return credits.groupBy("role", "person").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum(rows).alias("ratings"),
+        F.try_divide(F.sum("total"), F.sum("numeric")).alias("avg"),
+        (-best["behind"]).alias("top_mid"),
+    )

@@ -232,3 +232,23 @@ def genre_monthly_ratings(
         .groupBy("genre", "yearmonth")
         .agg(F.sum("count").alias("ratings"), (F.sum("total") / F.when(numeric > 0, numeric)).alias("avg"))
     )
+
+
+def weighted_best_movies(
+    movies: DataFrame, ratings: DataFrame, genre_table: DataFrame, k: int = 10, m: int = 100
+) -> DataFrame:
+    """The ``k`` best movies of every listed genre by a shrunk average: ``(genres, rank, mid, score)``.
+
+    A movie's mean score counts as much as its number of scores, the mean of all scores
+    as much as ``m``, so a movie with two perfect ratings does not top its genre.
+    Only finite scores count.  A movie matches a genre if any of its catalogue rows
+    does.  Scores are rounded to 6 decimals, ties go to the smaller id.
+    """
+    usable = ratings.where(F.abs("score") < float("inf"))
+    sums = usable.groupBy("mid").agg(F.sum("score").alias("total"), F.count("score").alias("votes"))
+    overall = sums.agg((F.sum("total") / F.sum("votes")).alias("mean"))
+    shrunk = F.round((F.col("total") + m * F.col("mean")) / (F.col("votes") + m), 6)
+    scores = sums.crossJoin(F.broadcast(overall)).select("mid", shrunk.alias("avg"))  # one row beside every movie
+    matched = match_genre_table(movies.select("mid", "genres").join(scores, "mid"), genre_table)
+    candidates = matched.select(F.col("genre").alias("genres"), "mid", "avg").distinct()
+    return top_k_per_genre(candidates, k)

@@ -155,3 +155,19 @@ def score_distribution(ratings: DataFrame) -> DataFrame:
     scores form their own group, and so do NaN scores.
     """
     return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("count"))
+
+
+def rater_retention(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """How many users of each starting month still rate later: ``(cohort, months_since, users, cohort_size)``.
+
+    A user's cohort is the month (yyyyMM in ``tz``) of its first rating.  A month in
+    which nobody of a cohort rates has no row.  Ratings are reduced to one row per
+    user and month first, so a user with very many ratings weighs no more than others.
+    """
+    active = ratings.select("uid", year_month("timestamp", tz).alias("month")).distinct()
+    first = active.withColumn("cohort", F.min("month").over(Window.partitionBy("uid")))
+    years = F.floor(F.col("month") / 100) - F.floor(F.col("cohort") / 100)
+    since = (years * 12 + F.col("month") % 100 - F.col("cohort") % 100).cast("int")
+    users = first.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return users.withColumn("cohort_size", size)

@@ -492,3 +492,19 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     location = run_folder(spark, "search-index")
     search.build_index(catalog.movie_documents(movies(spark, folder), tags(spark, folder)), location)
     return read_table(spark, location)
+
+
+def weighted_best_movies_per_genre(spark: SparkSession, folder: str, k: int = 10, m: int = 100) -> DataFrame:
+    """The best movies of every listed genre by an average shrunk towards the overall mean."""
+    genres = table(spark, folder, "genre_list")
+    return ranking.weighted_best_movies(movies(spark, folder), ratings(spark, folder), genres, k, m)
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each starting month still rate in later months."""
+    return stats.rater_retention(ratings(spark, folder))
+
+
+def people_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary per actor and director."""
+    return catalog.people_profiles(movies(spark, folder), ratings(spark, folder))
