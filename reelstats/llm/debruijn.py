@@ -40,9 +40,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     source.  Rows that share an id must hold the same text and get the same result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The planner shuffles texts, landmarks and edges once each for their two uses, as long as both read
-    # the same rows; the filters say what the joins would otherwise add on one side.
+    # the same rows; the filters say what the joins would otherwise add on one side, and a column that
+    # keeps its name would be read in two ways.
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     texts = docs.where("id is not null")
     landmarks = texts.mapInArrow(_landmarks, f"id {id_type}, landmark long").where("id is not null and landmark is not null")
     landmarks = landmarks.repartition("landmark")
@@ -63,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "body"):
                 yield _remove(part, id_col)
 
     found = texts.join(repeated, "id", "left")
@@ -79,8 +80,8 @@ def _edge_landmarks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            words = find_words(part.column("text"))
+        for part in slices(batch, "body"):
+            words = find_words(part.column("body"))
             _, at, marks = _edge_landmarks(words)
             rows = words.rows[at]
             new = np.ones(len(at), bool)
@@ -92,8 +93,8 @@ def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The edges whose landmark is listed with their document."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            words = find_words(part.column("text"))
+        for part in slices(batch, "body"):
+            words = find_words(part.column("body"))
             hashes, at, marks = _edge_landmarks(words)
             lists = part.column("landmarks")
             listed = lists.flatten().to_numpy().view(np.uint64)
@@ -111,7 +112,7 @@ def _of_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _remove(part: pa.RecordBatch, id_col: str) -> pa.RecordBatch:
     counts, removed, kept, passages = [], [], [], []
-    for text, places, sources in zip(part.column("text"), part.column("places"), part.column("sources")):
+    for text, places, sources in zip(part.column("body"), part.column("places"), part.column("sources")):
         words = (text.as_py() or "").encode().split()  # splits bytes at ASCII white space
         counts.append(len(words))
         if not places.is_valid:
