@@ -1,9 +1,11 @@
 """Remove passages that an earlier document holds already, found as paths of a word graph.
 
 Every 13 words in a row are an edge of a de Bruijn graph, from their first 12
-words to their last 12.  An edge that occurs in several documents is repeated,
-and consecutive repeated edges with the same source form a path without
-branches, which is one repeated passage.
+words to their last 12.  An edge that occurs in several documents is repeated, and
+its source is the place where the smallest document id holds it.  Repeated edges that
+follow each other in a document and in their source form a path without branches.
+Such edges are compacted to one row, first where they meet their copies and then
+across the whole document, so that only passages return to the texts.
 
 Most edges occur once, so edges are compared in two steps.  Each edge has a
 landmark, the smallest hash of five words in a row inside it; equal edges have
@@ -17,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.wordarrays import Words, covered, find_words, mix, ngram_hashes, rolled_hashes, slices, sliding_minimum
+from reelstats.llm.wordarrays import Words, find_words, mix, ngram_hashes, rolled_hashes, slices, sliding_minimum
 
 EDGE_WORDS = 13
 LANDMARK_WORDS = 5
@@ -51,14 +54,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # An inner join: the planner would move a semi join below the shared shuffle.
     wanted = landmarks.join(shared.select("landmark"), "landmark")
     wanted = wanted.groupBy("id").agg(F.collect_set("landmark").alias("landmarks"))
-    edges = texts.join(wanted, "id").mapInArrow(_edges, f"id {id_type}, edge long, start long").where("id is not null and edge is not null")
-    edges = edges.repartition("edge")
-    sources = edges.groupBy("edge").agg(F.min(F.struct("id", "start")).alias("source"))
-    repeated = edges.join(sources, "edge").where("source.id < id")
-    # Both places in one number: there is one entry for every repeated edge.
-    places = F.shiftleft("start", 32).bitwiseOR(F.col("source.start"))
-    repeated = repeated.groupBy("id").agg(
-        F.collect_list(places).alias("places"), F.collect_list("source.id").alias("sources")
+    runs = texts.join(wanted, "id").mapInArrow(_edges, f"id {id_type}, landmark long, start long, edges array<long>")
+    # Equal edges have equal landmarks, and so have most neighbours: both meet in one partition.
+    edges = runs.repartition("landmark").select("id", "landmark", "start", F.posexplode("edges").alias("step", "edge"))
+    edges = edges.select("id", "landmark", "edge", (F.col("start") + F.col("step")).alias("start"))
+    source = F.min(F.struct("id", "start")).over(Window.partitionBy("landmark", "edge"))
+    repeated = edges.withColumn("source", source).where("source.id < id").select(
+        "landmark", "id", "start", F.col("start").alias("last"), F.col("source.id").alias("source"), F.col("source.start").alias("source_start")
+    )
+    paths = _compacted(_compacted(repeated, ["landmark", "id"]).repartition("id"), ["id"])
+    length = F.col("last") - F.col("start") + EDGE_WORDS
+    repeated = paths.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("start", length.alias("length"), "source", "source_start"))).alias("passages")
     )
     schema = f"{id_col} {id_type}, n_words long, n_removed long, kept string, passages {SPANS.format(id=id_type)}"
 
@@ -71,6 +78,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     return found.unionByName(docs.where("id is null"), allowMissingColumns=True).mapInArrow(remove, schema)
 
 
+def _compacted(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Join paths of edges ``start`` to ``last`` that follow each other both in the document and in the same source."""
+    keys = [*keys, "source", "ahead"]
+    paths = paths.withColumn("ahead", F.col("start") - F.col("source_start"))
+    order = Window.partitionBy(*keys).orderBy("start")
+    breaks = F.coalesce(F.col("start") > F.lag("last").over(order) + 1, F.lit(False)).cast("int")
+    number = F.sum("break").over(order)
+    whole = paths.withColumn("break", breaks).withColumn("number", number).groupBy(*keys, "number")
+    return whole.agg(F.min("start").alias("start"), F.max("last").alias("last"), F.min("source_start").alias("source_start")).drop("ahead", "number")
+
+
 def _edge_landmarks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and landmark of every edge."""
     hashes, at = ngram_hashes(words, EDGE_WORDS)
@@ -91,7 +109,7 @@ def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges whose landmark is listed with their document."""
+    """The edges whose landmark is listed with their document, neighbours with one landmark as one row."""
     for batch in batches:
         for part in slices(batch, "body"):
             words = find_words(part.column("body"))
@@ -101,9 +119,17 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
             rows = words.rows[at]
             wanted = np.isin(_of_row(marks, rows), _of_row(listed, owners))
-            rows, at, hashes = rows[wanted], at[wanted], hashes[wanted]
-            ids = part.column("id").take(pa.array(rows))
-            yield pa.RecordBatch.from_pydict({"id": ids, "edge": hashes.view(np.int64), "start": at - words.first[rows]})
+            rows, at, hashes, marks = rows[wanted], at[wanted], hashes[wanted], marks[wanted]
+            new = np.ones(len(at), bool)
+            new[1:] = (marks[1:] != marks[:-1]) | (rows[1:] != rows[:-1]) | (at[1:] != at[:-1] + 1)
+            first = np.flatnonzero(new)
+            runs = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id").take(pa.array(rows[first])),
+                "landmark": marks[first].view(np.int64),
+                "start": at[first] - words.first[rows[first]],
+                "edges": runs,
+            })
 
 
 def _of_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -111,39 +137,19 @@ def _of_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _remove(part: pa.RecordBatch, id_col: str) -> pa.RecordBatch:
-    counts, removed, kept, passages = [], [], [], []
-    for text, places, sources in zip(part.column("body"), part.column("places"), part.column("sources")):
+    passages = pc.fill_null(part.column("passages"), pa.scalar([], part.schema.field("passages").type))
+    counts, removed, kept = [], [], []
+    for text, spans in zip(part.column("body"), passages):
         words = (text.as_py() or "").encode().split()  # splits bytes at ASCII white space
         counts.append(len(words))
-        if not places.is_valid:
-            removed.append(0)
-            passages.append([])
-        else:
-            places = places.values.to_numpy()
-            gone = covered(places >> 32, EDGE_WORDS, len(words))
-            removed.append(int(gone.sum()))
+        gone = np.zeros(len(words), bool)
+        for span in spans.as_py():
+            gone[span["start"] : span["start"] + span["length"]] = True
+        removed.append(int(gone.sum()))
+        if removed[-1]:
             words = [words[place] for place in np.flatnonzero(~gone).tolist()]
-            passages.append(_paths(places, sources.values))
         kept.append(b" ".join(words).decode())
-    schema = pa.schema([(name, pa.int64()) for name in ("start", "length", "source", "source_start")])
-    if part.schema.field("id").type != pa.int64():
-        schema = schema.set(2, pa.field("source", part.schema.field("id").type))
     return pa.RecordBatch.from_arrays(
-        [part.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
-         pa.array(passages, pa.list_(pa.struct(list(schema))))],
+        [part.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), passages],
         [id_col, "n_words", "n_removed", "kept", "passages"],
     )
-
-
-def _paths(places: np.ndarray, sources: pa.Array) -> list[dict]:
-    """Join edges that follow each other both here and in the same source."""
-    order = np.argsort(places)
-    start, source_start = places[order] >> 32, places[order] & 0xFFFFFFFF
-    source = sources.to_numpy(zero_copy_only=False)[order]
-    breaks = (np.diff(start) != 1) | (np.diff(source_start) != 1) | (source[1:] != source[:-1])
-    first = np.concatenate([[0], np.flatnonzero(breaks) + 1])
-    last = np.append(first[1:], len(start)) - 1
-    return [
-        {"start": int(start[a]), "length": int(start[b] - start[a]) + EDGE_WORDS, "source": source[a].item() if hasattr(source[a], "item") else source[a], "source_start": int(source_start[a])}
-        for a, b in zip(first.tolist(), last.tolist())
-    ]
