@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reelstats.llm import prunedgraph
 from reelstats.llm.stored import stored
 
-SHARD_VECTORS = 8_000
+#: With larger shards graphs take longer to build and searches must be wider than the fewer shards save.
+SHARD_VECTORS = 4000
 QUERY_BLOCK = 20_000
 #: Width of the search to begin with.  Each task doubles it until some of its queries, compared with all
 #: vectors of the shard, have found this share of the nearest.
@@ -42,7 +43,7 @@ def nearest_neighbours(
 
     Equal vectors are indexed once, with the ``k + 1`` smallest of their ids: no
     result can hold more of them.  The distinct vectors are dealt out to shards
-    of about 8,000 vectors of similar length, so that those in the direction of
+    of about 4,000 vectors of similar length, so that those in the direction of
     a query are also the nearest.  Every shard gets a graph of its own, and every
     block of queries searches every shard.
     """
